@@ -250,7 +250,10 @@ def weekday_effects(df: DataFrame, seed: int = NOISE_SEED, key: str = "obs_id")
         x for pair in WEEKDAY_FACTORS.items() for x in (F.lit(pair[0]), F.lit(pair[1]))
     ]), F.col("weekday"))
     k = F.col(key)
-    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
     duration = (
         F.col("traffic_duration_min") * factor + 0.05 * z("humidity") + 0.02 * z("windspeed")
         + 0.01 * z("temp") + 0.10 * z("precip")
