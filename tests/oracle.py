@@ -32,6 +32,12 @@ def duckdb_result(base: str, sql_name: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not hasattr(v, "item") or isinstance(v, (list, tuple)) or (
+            hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
+        seq = v.tolist() if hasattr(v, "tolist") else list(v)
+        return tuple(_norm(x) for x in seq)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         return None if math.isnan(v) else v
     try:
