@@ -283,3 +283,36 @@ def apply_weekday_effects(spark: SparkSession, base: str) -> DataFrame:
         "obs_id", F.col("weekday").cast("int"), "traffic_duration_min", "traffic_pressure",
         "traffic_efficiency",
     )
+
+
+# Weather, pressure and efficiency columns filled with their means in the one-hot table.
+ONE_HOT_MEAN_COLUMNS = ["temp", "tempmin", "tempmax", "humidity", "windspeed", "traffic_pressure",
+                        "traffic_efficiency"]
+
+
+def prepare_one_hot_table(spark: SparkSession, base: str) -> DataFrame:
+    """Observations as a modelling table with one-hot weather conditions.
+
+    Empty and unused columns are dropped, dates parsed into calendar parts,
+    weather, pressure and efficiency filled with their means and duration with
+    its exact median, conditions one-hot coded, a repeating day 1..7 assigned
+    in collection order, and rows holding under 70% of their values dropped.
+    """
+    from roadcast.operators.columns import drop_columns, drop_empty_columns, one_hot
+    from roadcast.operators.stats import impute_mean
+
+    df = distinct_by_key(observations(spark, base), "obs_id")
+    df = read_measures(df)
+    df = drop_empty_columns(df, keep=("obs_id",))
+    df = drop_columns(df, ["positions_sampled", "month", "day", "precip"])
+    d = parse_date("date")
+    df = df.withColumns({"date": d, "weekday": weekday0(d), "is_weekend": is_weekend(weekday0(d)),
+                         "traffic_pressure": pressure_index("windspeed", "humidity", "traffic_duration_min"),
+                         "traffic_efficiency": F.try_divide("traffic_distance_m", "traffic_duration_min")})
+    df = impute_mean(df, [c for c in ONE_HOT_MEAN_COLUMNS if c in df.columns])
+    med = exact_medians(df, ["traffic_duration_min"])
+    df = impute_with_row(df, med, ["traffic_duration_min"])
+    df = one_hot(df, "conditions", "cond")
+    df = cyclic_index(df, ["collected_at", "obs_id"], 7).drop("position")
+    value_cols = [c for c in df.columns if c != "obs_id"]
+    return drop_sparse_rows(df, value_cols, 0.7).drop("n_values")

@@ -258,3 +258,29 @@ def oversample_scaled_trips(spark: SparkSession, base: str, factor: int = 3, see
         "trip_id", F.col("copy").cast("int"), "route_id", "source", "destination", "variant",
         "traffic_duration_min", "traffic_distance_m", F.col("day_of_week").cast("double"),
     )
+
+
+def engineer_trip_features(spark: SparkSession, base: str) -> DataFrame:
+    """Model features for trips: peak flag, speed, km, whole-table distance bins, day part.
+
+    Speed is km/h with an undefined value filled by its exact median; distance
+    bins are the quantile cut of the whole-table distance rank; every numeric
+    feature left null is filled with its exact median.
+    """
+    df = trips(spark, base)
+    m, t = F.col("traffic_distance_m"), F.col("traffic_duration_min")
+    df = df.withColumns({
+        "is_peak": is_peak("hour_of_day"),
+        "speed_kmph": speed_kmph(m, t),
+        "distance_km": m / 1000.0,
+        "day_part": day_part("hour_of_day"),
+        "is_weekend": F.when(F.col("day_of_week").isin(6, 7), 1).otherwise(0),
+    })
+    ranked = rank_first(df, "traffic_distance_m", "trip_id", rank_col="_rank")
+    df = ranked.withColumn("distance_bin", quantile_bins(F.col("_rank"), F.col("_n"), 4)).drop("_rank", "_n")
+    numeric = [c for c in ["traffic_distance_m", "traffic_duration_min", "temp", "tempmin", "tempmax",
+                           "humidity", "windspeed", "traffic_pressure", "traffic_efficiency", "speed_kmph",
+                           "distance_km", "hour_of_day"]]
+    med = exact_medians(df, numeric)
+    from roadcast.operators.stats import impute_with_row
+    return impute_with_row(df.withColumns({c: F.col(c).cast("double") for c in numeric}), med, numeric)
