@@ -301,8 +301,10 @@ def prepare_one_hot_table(spark: SparkSession, base: str) -> DataFrame:
     from roadcast.operators.columns import drop_columns, drop_empty_columns, one_hot
     from roadcast.operators.stats import impute_mean
 
-    df = distinct_by_key(observations(spark, base), "obs_id")
-    df = read_measures(df)
+    # Several passes follow (empty columns, means, medians, vocabulary, order), so the
+    # de-duplicated rows are written once and every pass reads them instead of re-shuffling.
+    df = materialize(read_measures(distinct_by_key(observations(spark, base), "obs_id")),
+                     work_path(spark, "one_hot_input"))
     df = drop_empty_columns(df, keep=("obs_id",))
     df = drop_columns(df, ["positions_sampled", "month", "day", "precip"])
     d = parse_date("date")
