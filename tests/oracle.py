@@ -32,6 +32,8 @@ def duckdb_result(base: str, sql_name: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if hasattr(v, "tolist") and not hasattr(v, "item") or isinstance(v, (list, tuple)) or (
             hasattr(v, "ndim") and getattr(v, "ndim", 0) > 0):
         seq = v.tolist() if hasattr(v, "tolist") else list(v)
