@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +17,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, model bundles and stream checkpoints
     below it, so it must be visible to every executor (HDFS, S3, a shared
-    mount). The setting is read from the session and never invented here.
+    mount). Only a session that runs on one machine gets a temporary folder
+    where the setting is missing.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="roadcast-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
