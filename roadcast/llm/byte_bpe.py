@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from roadcast.llm.text_groups import groups
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, and pre-tokens, whose ids a worker remembers (about 250 bytes each).
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 
 class Vocabulary:
@@ -84,7 +85,7 @@ class Vocabulary:
         for text, piece, slot in zip(new, data, slots.tolist()):
             token, rank = self.at[slot]
             ids = [rank] if token == piece else self.merge(piece)
-            self.parts[text] = np.array(ids, np.int32).tobytes()
+            self.parts[text] = pack(f"{len(ids)}i", *ids)
         for word, own in zip(words, split):
             self.known[word] = b"".join(map(self.parts.__getitem__, own))
 

@@ -20,14 +20,21 @@ UNKNOWN = "und"
 def fit_language_model(docs: DataFrame, per_language: int = 300, slice_length: int = 1000) -> ByteRnn | None:
     """Train on ``text`` and ``lang``; None if no row has both.
 
-    Of each language at most ``per_language`` texts are used, chosen by their hash,
-    and of each text one slice of at most ``slice_length`` characters at a random place.
+    Of each language at most ``per_language`` different texts are used, chosen by their
+    hash, and of each text one slice of at most ``slice_length`` characters at a random place.
     """
-    labelled = docs.where("lang is not null and text is not null")
     order = F.xxhash64("text", F.lit(1))
-    start = F.pmod(order, F.greatest(F.length("text") - slice_length, F.lit(1))).cast("int") + 1
-    slices = labelled.select("lang", order.alias("order"), F.substring("text", start, F.lit(slice_length)).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text", order.alias("order"))
+    # A range of hashes that holds about three times as many as are wanted is cut out first.
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("order").alias("n"))
+    some = F.pmod("order", F.lit(1_000_000)) < F.lit(3_000_000 * per_language) / F.col("n")
+    start = F.pmod("order", F.greatest(F.length("text") - slice_length, F.lit(1))).cast("int") + 1
+    slices = (
+        labelled.join(F.broadcast(counts), "lang").where(some)  # a row for each language
+        .select("lang", "order", F.substring("text", start, F.lit(slice_length)).alias("text"))
+        .dropDuplicates(["lang", "order"])
+    )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     rows = slices.withColumn("rank", rank).where(F.col("rank") <= per_language).orderBy("lang", "rank").collect()
     return train([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 
-def groups(batch: pa.Array, most: int = 4_000_000) -> Iterator[list[str]]:
+def groups(batch: pa.Array, most: int = 1_000_000) -> Iterator[list[str]]:
     """The texts of a batch in order, nulls as empty, in lists of about ``most`` characters."""
     texts, size = [], 0
     for value in batch:

@@ -12,6 +12,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ FILES = "first long, tokens long, documents long, path string, index string"
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
 READ_AHEAD = 8_000_000
+MARKS = (".", ",")
 #: Rows without a key are filed under this one.
 NO_KEY = -(1 << 63)
 
@@ -48,9 +50,14 @@ class WordTokenizer:
         """Ids of each text as little-endian 32-bit integers."""
         # Case is dropped later anyway; in plain ASCII it can go first, and more words are known.
         split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        new = [*{w for words in split for w in words if w not in self.known}]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = {w for words in split for w in words if w not in self.known}
+        # A mark behind a letter or digit is a token of its own, so such words need no lookup of their own.
+        marked = {w for w in new if w[-1:] in MARKS and w[-2:-1].isalnum()}
+        plain = [w for w in (new - marked) | {w[:-1] for w in marked} | {*MARKS} if w not in self.known]
+        for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            self.known[word] = pack(f"<{len(found)}I", *found.ids)
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if len(self.known) > REMEMBERED:
             for word in [*islice(self.known, REMEMBERED // 2)]:

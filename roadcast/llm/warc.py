@@ -85,7 +85,7 @@ def write_archives(resolved: DataFrame, folder: str, level: int = 3) -> DataFram
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist())
+        rows = (row for batch in batches for at in range(0, len(batch), 50) for row in batch.slice(at, 50).to_pylist())
         row = next(rows, None)
         while row:
             with new_file(folder, ".warc.gz") as (path, file):
