@@ -31,7 +31,7 @@ from roadcast.llm.text_groups import groups
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, and pre-tokens, whose ids a worker remembers (about 250 bytes each).
-REMEMBERED = 600_000
+REMEMBERED = 450_000
 
 
 class Vocabulary:

@@ -52,7 +52,10 @@ def language(text: Column, model: ByteRnn | None) -> Column:
             yield pa.StructArray.from_arrays([names, pa.array(scores.max(axis=1))], ["lang", "score"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    return unknown if model is None else F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)
+    if model is None:
+        return unknown
+    once = predict.asNondeterministic()  # else a filter on the result would compute it a second time
+    return F.when(text.rlike(r"\p{L}"), once(text)).otherwise(unknown)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,7 +55,7 @@ def fingerprint(text: Column, shingle: int = 4) -> Column:
         for batch in batches:
             yield pa.array([text_fingerprint(x.as_py() or "", shingle) for x in batch], pa.int64())
 
-    return simhash(text)
+    return simhash.asNondeterministic()(text)  # so that Spark computes it once, where it is asked for
 
 
 def bit_groups(n: int, distance: int) -> list[int]:
@@ -218,8 +218,8 @@ def one_per_group(docs: DataFrame, text: str = "text", key: str = "doc_id", dist
         .select(F.col("first.key").alias("_first_key"), F.col("first.fp").alias("_first_print"))
     )
     kept = docs.join(firsts, F.col(f"`{key}`").eqNullSafe(F.col("_first_key")))
-    same = kept.where(fingerprint(F.col(f"`{text}`"), shingle) == F.col("_first_print"))
-    return same.dropDuplicates(["_first_print"]).select(*[same[f"`{c}`"] for c in docs.columns])
+    same = kept.withColumn("_print", fingerprint(F.col(f"`{text}`"), shingle)).where("_print = _first_print")
+    return same.dropDuplicates(["_first_print"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
