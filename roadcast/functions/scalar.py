@@ -22,9 +22,14 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def read_number(c: ColumnOrName) -> Column:
-    """Numeric text to DOUBLE; surrounding blanks allowed, bad text, empty and NaN give NULL."""
-    return nan_to_null(F.trim(_c(c).cast("string")).try_cast("double"))
+    """Decimal text to DOUBLE; surrounding blanks allowed, all other text and what isn't finite give NULL."""
+    text = F.trim(_c(c).cast("string"))
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def clip(c: ColumnOrName, lo: float | None = None, hi: float | None = None) -> Column:

@@ -160,8 +160,7 @@ def generate_training_rows(spark: SparkSession, base: str, per_route: int = 200)
 SEVERITY_NAMES = ["Clear", "Cloudy", "Rainy", "Storm"]
 
 
-def severity_levels(values: DataFrame, col: str, k: int = 4, seed: int = SEED,
-                    max_polish: int = 50) -> DataFrame:
+def severity_levels(values: DataFrame, col: str, k: int = 4, seed: int = SEED) -> DataFrame:
     """1-D k-means levels of ``col``: MLlib k-means, then Lloyd steps until assignments are stable.
 
     Each polishing step is one aggregate pass over the values. Levels are
@@ -174,13 +173,15 @@ def severity_levels(values: DataFrame, col: str, k: int = 4, seed: int = SEED,
     vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(v)
     model = KMeans(k=min(k, max(1, n_distinct)), seed=seed, maxIter=100, tol=1e-9).fit(vec)
     centres = sorted({float(c[0]) for c in model.clusterCenters()})
-    for _ in range(max_polish):
-        assigned = v.withColumn("level", _nearest(F.col("x"), centres))
-        stats = assigned.groupBy("level").agg(F.avg("x").alias("c")).collect()
+    k = min(k, n_distinct)
+    moved = True
+    while moved and centres:
+        while len(centres) < k:  # a level that lost its values starts anew at the value farthest from all others
+            gap = F.least(*[F.abs(F.col("x") - c) for c in centres], F.lit(float("inf")))
+            centres = sorted([*centres, float(v.agg(F.max_by("x", gap)).first()[0])])
+        stats = v.groupBy(_nearest(F.col("x"), centres).alias("level")).agg(F.avg("x").alias("c")).collect()
         new = sorted(float(r["c"]) for r in stats)
-        if len(new) == len(centres) and all(abs(a - b) <= 1e-12 * max(1.0, abs(b)) for a, b in zip(new, centres)):
-            centres = new
-            break
+        moved = len(new) < k or any(abs(a - b) > 1e-10 * max(1.0, abs(b)) for a, b in zip(new, centres))
         centres = new
     assigned = v.withColumn("level", _nearest(F.col("x"), centres))
     out = assigned.groupBy("level").agg(
