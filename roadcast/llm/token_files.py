@@ -1,7 +1,8 @@
 """Token ids in plain binary files, with constant-time access by document key.
 
 A file holds the ids of its documents one after the other as little-endian unsigned
-32-bit integers, in ascending order of their keys. Its index has a minimal perfect
+integers, of 16 bits if the vocabulary fits and else of 32, in ascending order of
+their keys. Its index has a minimal perfect
 hash of the keys; at a key's number lie a fingerprint, which tells unknown keys
 apart but for one in four billion, and the place of its ids.
 """
@@ -28,7 +29,7 @@ from roadcast.session import materialize, work_path
 END = 1
 FILES = "first long, tokens long, documents long, path string, index string"
 #: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_400_000
 READ_AHEAD = 8_000_000
 MARKS = (".", ",")
 #: Rows without a key are filed under this one.
@@ -44,10 +45,12 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = 2 if self.kind == "H" else 4
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
+        """Ids of each text as little-endian integers of ``width`` bytes."""
         # Case is dropped later anyway; in plain ASCII it can go first, and more words are known.
         split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
         new = {w for words in split for w in words if w not in self.known}
@@ -55,7 +58,7 @@ class WordTokenizer:
         marked = {w for w in new if w[-1:] in MARKS and w[-2:-1].isalnum()}
         plain = [w for w in (new - marked) | {w[:-1] for w in marked} | {*MARKS} if w not in self.known]
         for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[word] = pack(f"<{len(found)}I", *found.ids)
+            self.known[word] = pack(f"<{len(found)}{self.kind}", *found.ids)
         for word in marked:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -70,8 +73,8 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def index_bytes(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The index of ascending ``keys`` whose documents have ``counts`` ids."""
+def index_bytes(keys: np.ndarray, counts: np.ndarray, width: int) -> bytes:
+    """The index of ascending ``keys`` whose documents have ``counts`` ids of ``width`` bytes."""
     own, first, repeats = np.unique(keys, return_index=True, return_counts=True)
     hashed = PerfectHash.build(own.view(np.uint64))
     table = np.empty(len(own), [("print", "<u4"), ("row", "<u4"), ("rows", "<u4")])
@@ -79,7 +82,7 @@ def index_bytes(keys: np.ndarray, counts: np.ndarray) -> bytes:
     table["print"][slots] = mix(own.view(np.uint64), 99) >> np.uint64(32)
     table["row"][slots], table["rows"][slots] = first, repeats
     starts = np.concatenate([[0], np.cumsum(counts)]).astype("<i8")
-    return np.array([len(own), len(starts)], "<i8").tobytes() + table.tobytes() + starts.tobytes() + hashed.to_bytes()
+    return np.array([width, len(own), len(starts)], "<i8").tobytes() + table.tobytes() + starts.tobytes() + hashed.to_bytes()
 
 
 class TokenFile:
@@ -88,21 +91,22 @@ class TokenFile:
     def __init__(self, path: str, index: str):
         with open_file(index) as file:
             data = file.read()
-        n, m = np.frombuffer(data, "<i8", 2).tolist()
-        self.table = np.frombuffer(data, [("print", "<u4"), ("row", "<u4"), ("rows", "<u4")], n, 16)
-        self.starts = np.frombuffer(data, "<i8", m, 16 + 12 * n)
-        self.hash = PerfectHash.from_bytes(data[16 + 12 * n + 8 * m :])
+        self.width, n, m = np.frombuffer(data, "<i8", 3).tolist()
+        self.table = np.frombuffer(data, [("print", "<u4"), ("row", "<u4"), ("rows", "<u4")], n, 24)
+        self.starts = np.frombuffer(data, "<i8", m, 24 + 12 * n)
+        self.hash = PerfectHash.from_bytes(data[24 + 12 * n + 8 * m :])
         self.file = open_file(path)
         self.at, self.ahead = 0, b""
 
     def get(self, keys: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-        """Key, first position in the file and ids of every document with one of the keys."""
+        """Key, first position in the file and ids (32-bit) of every document with one of the keys."""
         slots = self.hash.index(keys.view(np.uint64))
         entry = self.table[np.maximum(slots, 0)]
         known = (slots >= 0) & (entry["print"] == mix(keys.view(np.uint64), 99) >> np.uint64(32))
         for key, row, rows in zip(keys[known].tolist(), entry["row"][known].tolist(), entry["rows"][known].tolist()):
             for a, b in zip(self.starts[row : row + rows].tolist(), self.starts[row + 1 : row + rows + 1].tolist()):
-                yield key, a, self._read(4 * a, 4 * b)
+                ids = self._read(self.width * a, self.width * b)
+                yield key, a, np.frombuffer(ids, f"<u{self.width}").astype("<u4").tobytes()
 
     def _read(self, start: int, end: int) -> bytes:
         if start < self.at or end > self.at + len(self.ahead):
@@ -122,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, key: str = "
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, counts = _tokenizer(definition.value), [], []
-        end = np.array([END], "<u4").tobytes()
+        end = pack(f"<{encoder.kind}", END)
         first = next(batches, None)
         if first is None:
             return
@@ -131,13 +135,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, key: str = "
                 for texts in groups(first.column(1)):
                     for ids in encoder.encode(texts):
                         file.write(ids + end)
-                        counts.append(len(ids) // 4 + 1)
+                        counts.append(len(ids) // encoder.width + 1)
                 keys.append(first.column(0).to_numpy())
                 first = next(batches, None)
         all_keys = np.concatenate(keys)
         if len(all_keys):
             with new_file(folder, ".index") as (index, file):
-                file.write(index_bytes(all_keys, np.array(counts)))
+                file.write(index_bytes(all_keys, np.array(counts), encoder.width))
             yield pa.RecordBatch.from_pylist([{
                 "first": int(all_keys[0]), "tokens": sum(counts), "documents": len(counts), "path": path, "index": index,
             }])
@@ -148,7 +152,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, key: str = "
 
 
 def look_up(keys: DataFrame, files: DataFrame) -> DataFrame:
-    """``key``, ``start`` (ids of all documents before it) and ``ids`` (binary) for the keys that ``files`` have.
+    """``key``, ``start`` (ids of all documents before it) and ``ids`` (32-bit, binary) for the keys that ``files`` have.
 
     ``keys`` has one long column. Each key goes to the one file that can hold it, and
     the file's index leads to its ids.
