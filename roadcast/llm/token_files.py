@@ -185,7 +185,7 @@ def look_up(keys: DataFrame, files: DataFrame) -> DataFrame:
 
     key = F.coalesce(F.col(f"`{keys.columns[0]}`").cast("long"), F.lit(NO_KEY)).alias("key")
     wanted = keys.select(key).distinct().withColumn("file", number("key"))
-    dealt = wanted.repartition("file").sortWithinPartitions("file", "key")
+    dealt = wanted.repartition(len(places) or 1, "file").sortWithinPartitions("file", "key")  # keys are small, ids not
     return dealt.mapInArrow(read, "key long, start long, ids binary").withColumn("key", F.nullif("key", F.lit(NO_KEY)))
 
 
