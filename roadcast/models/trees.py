@@ -1,0 +1,137 @@
+"""Classification trees in numpy: growing one on weighted rows, and scoring rows with many.
+
+A tree is a dict of flat arrays, so it is stored as one table row. Node ``i`` sends a row
+to ``child[i]`` if its ``feature[i]`` is at most ``threshold[i]``, else to the node after
+it. A leaf has feature -1, and its ``child`` is its number among the leaves; the class
+shares of leaf ``k`` are ``classes`` and ``shares`` from ``start[k]`` to ``start[k + 1]``.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+TREE_SCHEMA = ("tree INT, feature ARRAY<INT>, threshold ARRAY<FLOAT>, child ARRAY<INT>, start ARRAY<INT>, "
+               "classes ARRAY<INT>, shares ARRAY<FLOAT>, importance ARRAY<DOUBLE>")
+NODE_TYPES = {"feature": np.int32, "threshold": np.float32, "child": np.int32, "start": np.int32,
+              "classes": np.int32, "shares": np.float32}
+
+
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Start of each run of equal keys."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+
+
+def _sums_before(group: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the weight of earlier rows of its group and of the whole group."""
+    order = np.argsort(group, kind="stable")
+    starts = _runs(group[order])
+    lengths = np.diff(np.r_[starts, len(group)])
+    running = np.cumsum(weight[order])
+    base = np.repeat(running[starts] - weight[order][starts], lengths)
+    before, total = np.empty(len(group)), np.empty(len(group))
+    before[order] = running - weight[order] - base
+    total[order] = np.repeat(np.add.reduceat(weight[order], starts), lengths)
+    return before, total
+
+
+def _best_cuts(node, value, label, weight, copies, min_rows):
+    """Best cut of each node by Gini impurity: (nodes, gain, threshold); gain -inf without one."""
+    order = np.lexsort((value, node))
+    node, value, label, weight, copies = (a[order] for a in (node, value, label, weight, copies))
+    starts = _runs(node)
+    lengths = np.diff(np.r_[starts, len(node)])
+
+    def within(a):
+        """Running sum inside the node, and the node's total on each of its rows."""
+        run = np.cumsum(a)
+        run -= np.repeat(run[starts] - a[starts], lengths)
+        return run, np.repeat(run[starts + lengths - 1], lengths)
+
+    # Moving a row to the left side changes the sums of squared class weights of both sides.
+    before, total = _sums_before(node.astype(np.int64) * (int(label.max()) + 1) + label, weight)
+    left, _ = within(weight * (2 * before + weight))
+    squares, all_squares = left, np.repeat(left[starts + lengths - 1], lengths)
+    moved, _ = within(weight * (2 * (total - before) - weight))
+    w_left, w_all = within(weight)
+    n_left, n_all = within(copies)
+    w_right = np.maximum(w_all - w_left, 1e-12)
+    gain = squares / w_left + (all_squares - moved) / w_right - all_squares / w_all
+    after = np.r_[value[1:], value[-1:]]
+    last = np.zeros(len(node), bool)
+    last[starts + lengths - 1] = True
+    allowed = ~last & (after > value) & (n_left >= min_rows) & (n_all - n_left >= min_rows)
+    gain = np.where(allowed, gain, -np.inf)
+    top = np.maximum.reduceat(gain, starts)
+    hits = np.flatnonzero(gain == np.repeat(top, lengths))
+    at = hits[np.searchsorted(hits, starts)]
+    middle = ((value[at].astype(np.float64) + after[at]) / 2).astype(np.float32)
+    return node[starts], top, np.where(middle < after[at], middle, value[at])
+
+
+def grow_tree(x: np.ndarray, label: np.ndarray, weight: np.ndarray, rng: np.random.Generator,
+              max_depth: int, min_rows: int, n_features: int) -> dict:
+    """One tree on a bootstrap sample; every node looks at ``n_features`` features drawn for it."""
+    copies = np.bincount(rng.integers(0, len(x), len(x)), minlength=len(x))
+    kept = copies > 0
+    x, label, copies = x[kept], label[kept], copies[kept].astype(np.float64)
+    weight = weight[kept] * copies
+    at = np.zeros(len(x), np.int64)
+    feature, threshold, child = [np.full(1, -1)], [np.zeros(1, np.float32)], [np.zeros(1, np.int64)]
+    importance = np.zeros(x.shape[1])
+    first, width, rows = 0, 1, np.arange(len(x))
+    for _ in range(max_depth):
+        if not len(rows):
+            break
+        node = at[rows] - first
+        drawn = np.argsort(rng.random((width, x.shape[1])), axis=1)[:, :n_features]
+        best = np.full(width, 1e-9)
+        for slot in range(n_features):
+            value = x[rows, drawn[node, slot]]
+            nodes, gain, cut = _best_cuts(node, value, label[rows], weight[rows], copies[rows], min_rows)
+            better = gain > best[nodes]
+            nodes = nodes[better]
+            best[nodes] = gain[better]
+            feature[-1][nodes], threshold[-1][nodes] = drawn[nodes, slot], cut[better]
+        split = np.flatnonzero(feature[-1] >= 0)
+        np.add.at(importance, feature[-1][split], best[split])
+        child[-1][split] = first + width + 2 * np.arange(len(split))
+        rows = rows[feature[-1][node] >= 0]
+        node = at[rows] - first
+        right = x[rows, feature[-1][node]] > threshold[-1][node]
+        at[rows] = child[-1][node] + right
+        first, width = first + width, 2 * len(split)
+        feature.append(np.full(width, -1))
+        threshold.append(np.zeros(width, np.float32))
+        child.append(np.zeros(width, np.int64))
+    feature, threshold, child = (np.concatenate(a) for a in (feature, threshold, child))
+    leaves = np.flatnonzero(feature < 0)
+    child[leaves] = np.arange(len(leaves))
+    n_classes = int(label.max()) + 1
+    cells, inverse = np.unique(child[at] * n_classes + label, return_inverse=True)
+    mass = np.bincount(inverse, weights=weight)
+    leaf = cells // n_classes
+    return {
+        "feature": feature, "threshold": threshold, "child": child,
+        "start": np.searchsorted(leaf, np.arange(len(leaves) + 1)),
+        "classes": cells % n_classes, "shares": mass / np.bincount(leaf, weights=mass)[leaf],
+        "importance": importance / max(importance.sum(), 1e-300),
+    }
+
+
+def class_shares(trees: list[dict], x: np.ndarray, n_classes: int) -> np.ndarray:
+    """Mean class shares of the leaves that each row falls into."""
+    out = np.zeros((len(x), n_classes))
+    every = np.arange(len(x))
+    for t in trees:
+        node, moving = np.zeros(len(x), np.int64), every
+        while len(moving):
+            f = t["feature"][node[moving]]
+            moving, f = moving[f >= 0], f[f >= 0]
+            here = node[moving]
+            node[moving] = t["child"][here] + (x[moving, f] > t["threshold"][here])
+        start = t["start"][t["child"][node]]
+        size = t["start"][t["child"][node] + 1] - start
+        row = np.repeat(every, size)
+        entry = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(start, size)
+        out[row, t["classes"][entry]] += t["shares"][entry]
+    return out / max(len(trees), 1)

@@ -1,0 +1,67 @@
+"""The route forest: cuts equal those of a plain search, and trees have the stated size."""
+
+import numpy as np
+import pytest
+
+from roadcast.models import forest
+from roadcast.models.trees import _best_cuts, class_shares, grow_tree
+
+
+def impurity(label, weight):
+    shares = np.bincount(label, weights=weight) / weight.sum()
+    return weight.sum() * (1 - (shares**2).sum())
+
+
+def plain_gain(value, label, weight, copies, min_rows):
+    best = -np.inf
+    for cut in np.unique(value)[:-1]:
+        left = value <= cut
+        if min(copies[left].sum(), copies[~left].sum()) >= min_rows:
+            parts = impurity(label[left], weight[left]) + impurity(label[~left], weight[~left])
+            best = max(best, impurity(label, weight) - parts)
+    return best
+
+
+def test_cuts_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+    for _ in range(30):
+        n = int(rng.integers(2, 60))
+        node, label = np.sort(rng.integers(0, 4, n)), rng.integers(0, 5, n)
+        node = np.unique(node, return_inverse=True)[1]
+        value = rng.integers(0, 8, n).astype(np.float32)
+        copies = rng.integers(1, 3, n).astype(float)
+        weight = copies * rng.random(5)[label] + 0.01
+        nodes, gains, cuts = _best_cuts(node, value, label, weight, copies, 2)
+        for i, gain, cut in zip(nodes, gains, cuts):
+            m = node == i
+            want = plain_gain(value[m], label[m], weight[m], copies[m], 2)
+            assert gain == want or gain == pytest.approx(want, abs=1e-9)
+            if np.isfinite(gain):
+                left = value[m] <= cut
+                parts = impurity(label[m][left], weight[m][left]) + impurity(label[m][~left], weight[m][~left])
+                assert impurity(label[m], weight[m]) - parts == pytest.approx(gain, abs=1e-9)
+
+
+def test_tree_keeps_its_depth_and_learns_its_rows():
+    rng = np.random.default_rng(5)
+    x = rng.random((400, 3)).astype(np.float32)
+    label = (x[:, 0] > 0.5) * 2 + (x[:, 1] > 0.3)
+    trees = [grow_tree(x, label, np.ones(400), np.random.default_rng(i), 6, 1, 2) for i in range(20)]
+    for t in trees:
+        depth = np.zeros(len(t["feature"]), int)
+        for i in np.flatnonzero(t["feature"] >= 0):
+            depth[t["child"][i]:t["child"][i] + 2] = depth[i] + 1
+        assert depth.max() <= 6
+    shares = class_shares(trees, x, 4)
+    assert np.allclose(shares.sum(axis=1), 1)
+    assert (shares.argmax(axis=1) == label).mean() > 0.97
+    one = grow_tree(x[:1], label[:1], np.ones(1), rng, 6, 1, 2)
+    assert class_shares([one], x[:5], 4).argmax(axis=1).tolist() == [label[0]] * 5
+
+
+def test_jobs_train_the_whole_forest_again_for_other_tables(spark, data_root):
+    assert forest.FOREST_PARAMS["n_trees"] == 500 and forest.FOREST_PARAMS["max_depth"] == 20
+    bundle, path, _ = forest.trained_bundle(spark, f"{data_root}/sf0.001")
+    assert bundle.trees.count() == 500
+    assert forest.trained_bundle(spark, f"{data_root}/sf0.001")[1] == path
+    assert forest.bundle_path(spark, f"{data_root}/sf0.01", "forest") != path
