@@ -28,25 +28,29 @@ def impute_mean(df: DataFrame, cols: list[str]) -> DataFrame:
     return out.drop("_one", *[f"_mean_{c}" for c in cols])
 
 
-def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: the exact median of each column (mean of the two middle values for an even count).
+def stacked_values(df: DataFrame, cols: list[str], *keep: str) -> DataFrame:
+    """(``keep``, _name, _value): one row per column and value, without NULL and NaN."""
+    return df.select(*keep, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_name"), F.col(c).cast("double").alias("_value")) for c in cols
+    ])).alias("_s")).select(*keep, "_s._name", "_s._value").where(
+        F.col("_value").isNotNull() & ~F.isnan("_value"))
+
 
-    Values are unpivoted to (column, value) and ranked per column by the
-    range-partitioned ``positions`` operator, so no task or aggregation buffer
-    has to hold all distinct values of a column; only the middle rows are kept.
+def ranked_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Stacked values with their 0-based position ``_p`` in their column and its count ``_n``.
+
+    The range-partitioned ``positions`` operator ranks them, so no task or
+    aggregation buffer has to hold all distinct values of a column.
     """
-    stacked = df.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("_name"), F.col(c).cast("double").alias("_value"))
-                for c in cols
-            ])
-        ).alias("_s")
-    ).select("_s._name", "_s._value").where(F.col("_value").isNotNull() & ~F.isnan("_value"))
-    ranked = positions(
-        stacked.withColumn("_tb", F.monotonically_increasing_id()),
+    return positions(
+        stacked_values(df, cols).withColumn("_tb", F.monotonically_increasing_id()),
         ["_value", "_tb"], partition_by=["_name"], pos_col="_p", count_col="_n",
     )
+
+
+def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row: the exact median of each column (mean of the two middle values for an even count)."""
+    ranked = ranked_values(df, cols)
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.ceil((F.col("_n") - 1) / 2)
     mids = ranked.where((F.col("_p") == lo) | (F.col("_p") == hi))

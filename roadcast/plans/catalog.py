@@ -12,7 +12,8 @@ from roadcast.functions import draws
 from roadcast.functions.scalar import (
     clip, congestion_pressure, is_peak, round_even, travel_minutes, variant_base,
 )
-from roadcast.session import work_path
+from roadcast.operators.clean import drop_repeats
+from roadcast.session import materialize, work_path
 from roadcast.sources.tables import read_table
 
 SEED = 42
@@ -208,3 +209,25 @@ def cluster_weather_severity(spark: SparkSession, base: str) -> DataFrame:
     path = work_path(spark, "severity_levels")
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def calibrate_condition_factors(spark: SparkSession, base: str) -> DataFrame:
+    """How much weather, peak hours and weekends stretch the duration of each route variant.
+
+    A trip's ratio is its duration over the base duration of its route. ``multiplier`` is the
+    mean ratio of a level over that of level 0 (NULL where level 0 has no trips).
+    """
+    catalog = read_table(spark, base, "route_catalog").where(F.col("base_duration_min") > 0)
+    trips = drop_repeats(read_table(spark, base, "trips"), "trip_id").drop("variant")
+    ratios = trips.join(catalog.select("route_id", "variant", "base_duration_min"), "route_id").withColumn(
+        "ratio", F.col("traffic_duration_min") / F.col("base_duration_min"))
+    levels = {"weather": F.col("conditions"),
+              "peak": F.when(F.col("hour_of_day").isNotNull(), is_peak("hour_of_day")),
+              "weekend": F.col("day_of_week").isin(6, 7).cast("int")}
+    means = ratios.select("variant", "ratio", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("factor"), level.alias("level")) for name, level in levels.items()
+    ])).alias("f")).where(F.col("f.level").isNotNull()).groupBy("f.factor", "variant", "f.level").agg(
+        F.count(F.lit(1)).alias("n_trips"), F.avg("ratio").alias("_mean"))
+    plain = F.max(F.when(F.col("level") == 0, F.col("_mean"))).over(Window.partitionBy("factor", "variant"))
+    out = means.withColumn("multiplier", F.try_divide("_mean", plain)).drop("_mean")
+    return materialize(out, work_path(spark, "condition_factors"))

@@ -239,7 +239,7 @@ def prepare_observations(spark: SparkSession, base: str, seed: int = NOISE_SEED)
     return out
 
 
-def weekday_effects(df: DataFrame, seed: int = NOISE_SEED, key: str = "obs_id") -> DataFrame:
+def weekday_effects(df: DataFrame, seed: int = NOISE_SEED, key: tuple[str, ...] = ("obs_id",)) -> DataFrame:
     """Weekday congestion: duration and pressure rescaled by a factor with small variation.
 
     New duration = (d f + 0.05 humidity + 0.02 windspeed + 0.01 temp + 0.10 precip)
@@ -249,7 +249,6 @@ def weekday_effects(df: DataFrame, seed: int = NOISE_SEED, key: str = "obs_id")
     factor = F.element_at(F.create_map(*[
         x for pair in WEEKDAY_FACTORS.items() for x in (F.lit(pair[0]), F.lit(pair[1]))
     ]), F.col("weekday"))
-    k = F.col(key)
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0.0))
@@ -257,9 +256,9 @@ def weekday_effects(df: DataFrame, seed: int = NOISE_SEED, key: str = "obs_id")
     duration = (
         F.col("traffic_duration_min") * factor + 0.05 * z("humidity") + 0.02 * z("windspeed")
         + 0.01 * z("temp") + 0.10 * z("precip")
-    ) * draws.uniform_between(0.95, 1.05, seed, "weekday_duration", k)
+    ) * draws.uniform_between(0.95, 1.05, seed, "weekday_duration", *key)
     pressure = F.col("traffic_pressure") * (
-        factor + draws.uniform_between(-0.05, 0.05, seed, "weekday_pressure", k)
+        factor + draws.uniform_between(-0.05, 0.05, seed, "weekday_pressure", *key)
     )
     return df.withColumns({
         "traffic_duration_min": round_even(duration, 6),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scalar import latlon_text
@@ -10,6 +10,7 @@ from roadcast.operators.graph import points_of, resolve_coordinates
 from roadcast.operators.waypoints import (
     dedupe_consecutive, last_point_key, positions_key, sample_points,
 )
+from roadcast.plans.network import waypoint_table
 from roadcast.session import broadcast_if_small, materialize, work_path
 from roadcast.sources.payloads import (
     WEATHER_BODY, WEATHER_FIELDS, TRAFFIC_BODY, audit, flatten_traffic, flatten_weather,
@@ -104,3 +105,33 @@ def enrich_routes_by_geometry(spark: SparkSession, base: str, max_points: int =
     routes = good.select("plan_id", "route_id", "source", "destination").join(sampled, "plan_id")
     out = _attach(routes, spark, base, ["positions_sampled"])
     return materialize(out, work_path(spark, "enriched_by_geometry"))
+
+
+def recommend_fastest_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Per origin and destination, the stored route of the shortest current travel time in traffic.
+
+    Plans over the same waypoints are one alternative, named by the smallest plan id.
+    ``lead_min`` is how much longer the second-fastest alternative takes. Pairs for which no
+    alternative has a travel time are written to their own table.
+    """
+    routes = read_table(spark, base, "route_paths").select("plan_id", "route_id", "source", "destination")
+    pair = ["source", "destination"]
+    keys = waypoint_table(spark, base).select("plan_id", F.col("positions_key").alias("traffic_key"))
+    alternatives = routes.join(keys.where(F.col("traffic_key").isNotNull()), "plan_id").groupBy(
+        *pair, "traffic_key").agg(F.min(F.struct("plan_id", "route_id")).alias("plan"))
+    timed = materialize(
+        alternatives.join(_latest_traffic(spark, base), "traffic_key").where(F.col("traffic_duration_min") > 0)
+        .select(*pair, "plan.*", "traffic_duration_min", "traffic_distance_m"),
+        work_path(spark, "timed_routes"))
+    # Spark keeps two rows per pair in each task before it shuffles them.
+    place = F.row_number().over(Window.partitionBy(*pair).orderBy("traffic_duration_min", "plan_id"))
+    columns = ["plan_id", "route_id", "traffic_duration_min", "traffic_distance_m"]
+    two = timed.withColumn("_place", place).where(F.col("_place") <= 2).groupBy(*pair).agg(
+        F.min_by(F.struct(*columns), "_place").alias("best"),
+        F.max("traffic_duration_min").alias("_second"))
+    counts = timed.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_timed"))
+    routes.select(*pair).distinct().join(counts, pair, "left_anti").write.parquet(
+        work_path(spark, "pairs_without_timed_route"))
+    lead = F.when(F.col("n_timed") > 1, F.col("_second") - F.col("traffic_duration_min"))
+    return two.join(counts, pair).select(*pair, "best.*", "n_timed", "_second").select(
+        *pair, *columns, "n_timed", lead.alias("lead_min"))
