@@ -1,0 +1,159 @@
+"""Gradient-boosted route classifier with early stopping.
+
+Every class has its own trees, which tell it from all others; a row's class probabilities
+are scaled to sum to 1. Classes boost side by side in Spark tasks, a block of rounds at a
+time. After each block the validation loss over all classes decides whether to go on.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadcast.functions import draws
+from roadcast.models.forest import FEATURES, Bundle
+from roadcast.session import materialize, work_path
+
+# ``max_rows`` bounds the labelled rows, validation included, that the trees are grown on.
+BOOSTING_PARAMS = dict(max_rounds=800, patience=80, block=40, depth=4, step=0.2, l2=1.0, max_rows=50_000, seed=42)
+N_BINS = 64
+FLOOR = 1e-15
+TREES = "label INT, feature ARRAY<INT>, threshold ARRAY<FLOAT>, leaf ARRAY<FLOAT>"
+
+
+def _chance(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
+def boost(bins: np.ndarray, is_class: np.ndarray, fit: np.ndarray, margin: np.ndarray, rounds: int, depth: int,
+          step: float, l2: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Add ``rounds`` trees to ``margin`` in place; only rows where ``fit`` shape them.
+
+    Gives feature and highest left bin of every node, leaf values, and the probabilities of
+    the other rows after each round. A node without a useful cut sends all rows left.
+    """
+    n_features = bins.shape[1]
+    cells = bins[fit].astype(np.int64) + N_BINS * np.arange(n_features)
+    feature, cut = np.zeros((2, rounds, 2**depth - 1), np.int64)
+    leaf, held = np.zeros((rounds, 2**depth)), np.zeros((rounds, (~fit).sum()), np.float32)
+    every = np.arange(len(bins))
+    for r in range(rounds):
+        p = _chance(margin[fit])
+        slope, curve = is_class[fit] - p, p * (1 - p)
+        node = np.zeros(len(bins), np.int64)
+        for level in range(depth):
+            shape = (2**level, n_features, N_BINS)
+            at = (node[fit][:, None] * n_features * N_BINS + cells).ravel()
+            g, h = (np.bincount(at, np.repeat(a, n_features), np.prod(shape)).reshape(shape).cumsum(2)
+                    for a in (slope, curve))
+            g_all, h_all = g[:, :, -1:], h[:, :, -1:]
+            gain = g**2 / (h + l2) + (g_all - g)**2 / (h_all - h + l2) - g_all**2 / (h_all + l2)
+            best = gain.reshape(2**level, -1).argmax(axis=1)
+            useful = gain.reshape(2**level, -1)[np.arange(2**level), best] > 1e-6
+            here = slice(2**level - 1, 2**(level + 1) - 1)
+            feature[r, here], cut[r, here] = best // N_BINS, np.where(useful, best % N_BINS, N_BINS)
+            node = 2 * node + (bins[every, feature[r, here][node]] > cut[r, here][node])
+        g, h = (np.bincount(node[fit], a, 2**depth) for a in (slope, curve))
+        leaf[r] = step * g / (h + l2)
+        margin += leaf[r][node]
+        held[r] = _chance(margin[~fit])
+    return feature, cut, leaf, held
+
+
+def margins(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    """Sum of the leaf values that each row reaches in one class's trees."""
+    depth = leaf.shape[1].bit_length() - 1
+    out, every = np.zeros(len(x)), np.arange(len(x))
+    for f, t, value in zip(feature, threshold, leaf):
+        node = np.zeros(len(x), np.int64)
+        for _ in range(depth):
+            node = 2 * node + 1 + (x[every, f[node]] > t[node])
+        out += value[node - (2**depth - 1)]
+    return out
+
+
+def fit_boosted(rows: DataFrame, classes: DataFrame, key: str, max_rounds: int, patience: int, block: int,
+                depth: int, step: float, l2: float, max_rows: int, seed: int) -> tuple[DataFrame, list[float]]:
+    """Trees of each class up to the best round, and the validation loss after every round.
+
+    ``rows`` hold ``FEATURES``, ``label`` and ``is_validation``. The first leaf value of a
+    class's trees is its starting margin, kept as a tree of one value.
+    """
+    spark = rows.sparkSession
+    n = rows.count()
+    sample = rows.where(draws.uniform(seed, "boosting rows", key) < max_rows / n) if n > max_rows else rows
+    pdf = sample.toPandas().sort_values(key)
+    x, label = pdf[FEATURES].to_numpy(np.float32), pdf["label"].to_numpy()
+    fit = ~pdf["is_validation"].to_numpy(bool)
+    limits = [np.unique(np.quantile(column, np.arange(1, N_BINS) / N_BINS, method="lower")) for column in x[fit].T]
+    bins = np.stack([np.searchsorted(edges, column) for edges, column in zip(limits, x.T)], axis=1).astype(np.uint8)
+    shared = spark.sparkContext.broadcast((bins, label, fit))
+
+    def next_block(batches):
+        bins, label, fit = shared.value
+        for batch in batches:
+            for number, margin in zip(batch["label"], batch["margin"]):
+                is_class = (label == number).astype(float)
+                share = (is_class[fit].sum() + 0.5) / (fit.sum() + 1)
+                margin = np.full(len(label), np.log(share / (1 - share))) if margin is None else np.array(margin)
+                feature, cut, leaf, held = boost(bins, is_class, fit, margin, block, depth, step, l2)
+                yield pd.DataFrame([{"label": number, "margin": margin, "start": np.log(share / (1 - share)),
+                                     "feature": feature.ravel(), "cut": cut.ravel(), "leaf": leaf.ravel(),
+                                     "held": held.ravel()}])
+
+    def summed(batches):
+        """Per task: the sum of all its classes' probabilities, and that of the true class."""
+        _, label, fit = shared.value
+        total = np.zeros((2, block, (~fit).sum()))
+        for batch in batches:
+            for number, held in zip(batch["label"], batch["held"]):
+                held = np.asarray(held).reshape(total.shape[1:])
+                total += held * np.stack([np.ones((~fit).sum()), label[~fit] == number])[:, None]
+        yield pd.DataFrame([{"total": total.ravel()}])
+
+    state = classes.select("label", F.lit(None).cast("array<double>").alias("margin"))
+    blocks, losses = [], []
+    while len(losses) < max_rounds and len(losses) - int(np.argmin(losses or [0])) <= patience:
+        state = materialize(
+            state.select("label", "margin").repartition(4 * spark.sparkContext.defaultParallelism, "label").mapInPandas(
+                next_block, "label INT, margin ARRAY<DOUBLE>, start DOUBLE, feature ARRAY<INT>, cut ARRAY<INT>, "
+                            "leaf ARRAY<FLOAT>, held ARRAY<FLOAT>"), work_path(spark, "boosting"))
+        parts = state.select("label", "held").mapInPandas(summed, "total ARRAY<DOUBLE>").toPandas()["total"]
+        both, true = np.sum([np.asarray(p) for p in parts], axis=0).reshape(2, block, -1)
+        losses += (-np.log(np.maximum(true / np.maximum(both, FLOOR), FLOOR))).mean(axis=1).tolist()
+        blocks.append(state.select("label", "start", "feature", "cut", "leaf", F.lit(len(blocks)).alias("block")))
+    losses = losses[:max_rounds]
+    used = int(np.argmin(losses)) + 1
+    nodes, leaves = 2**depth - 1, 2**depth
+
+    def joined(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("block")
+        feature, cut, leaf = (np.concatenate(pdf[c].tolist()) for c in ("feature", "cut", "leaf"))
+        feature, cut, leaf = feature[:used * nodes], cut[:used * nodes], leaf[:used * leaves].copy()
+        leaf[:leaves] += pdf["start"].iloc[0]
+        threshold = [limits[f][c] if c < len(limits[f]) else np.inf for f, c in zip(feature, cut)]
+        return pd.DataFrame([{"label": pdf["label"].iloc[0], "feature": feature, "threshold": threshold, "leaf": leaf}])
+
+    table = blocks[0]
+    for more in blocks[1:]:
+        table = table.unionByName(more)
+    return materialize(table.groupBy("label").applyInPandas(joined, TREES), work_path(spark, "boosted_trees")), losses
+
+
+def class_probabilities(b: Bundle, encoded: DataFrame, depth: int) -> DataFrame:
+    """Add ``probabilities``: one per class, in label order, that sum to 1."""
+    trees = [(np.asarray(r["feature"]).reshape(-1, 2**depth - 1),
+              np.asarray(r["threshold"], np.float32).reshape(-1, 2**depth - 1),
+              np.asarray(r["leaf"]).reshape(-1, 2**depth))
+             for _, r in b.trees.orderBy("label").toPandas().iterrows()]
+    shared = b.trees.sparkSession.sparkContext.broadcast(trees)
+
+    @F.pandas_udf("array<double>")
+    def probabilities(features: pd.Series) -> pd.Series:
+        x = np.array(features.tolist(), np.float32).reshape(len(features), len(FEATURES))
+        p = np.stack([_chance(margins(x, *t)) for t in shared.value], axis=1)
+        return pd.Series(list(p / p.sum(axis=1, keepdims=True)))
+
+    return encoded.withColumn("probabilities", probabilities(F.array(*FEATURES)))

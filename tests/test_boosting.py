@@ -1,0 +1,34 @@
+"""The boosted classifier: stored trees give the margins they were grown with, and it stops in time."""
+
+import numpy as np
+
+from roadcast.models import boosting
+from roadcast.models.forest import FEATURES
+
+
+def test_stored_trees_repeat_the_margins():
+    rng = np.random.default_rng(1)
+    bins = rng.integers(0, boosting.N_BINS, (300, 3)).astype(np.uint8)
+    is_class = ((bins[:, 0] > 30) & (bins[:, 2] < 40)).astype(float)
+    fit = np.arange(300) % 4 > 0
+    margin = np.zeros(300)
+    feature, cut, leaf, held = boosting.boost(bins, is_class, fit, margin, 12, 3, 0.3, 1.0)
+    assert np.allclose(boosting.margins(bins, feature, cut, leaf), margin)
+    assert np.allclose(held[-1], 1 / (1 + np.exp(-margin[~fit])), atol=1e-6)
+    assert ((margin[~fit] > 0) == is_class[~fit]).mean() > 0.95
+
+
+def test_classes_boost_together_and_stop_early(spark):
+    rng = np.random.default_rng(2)
+    x = rng.random((400, len(FEATURES)))
+    noisy = np.where(rng.random(400) < 0.2, rng.integers(0, 3, 400), (x[:, 0] * 3).astype(int))
+    rows = spark.createDataFrame(
+        [(i, int(noisy[i]), i % 5 == 0, *map(float, x[i])) for i in range(400)],
+        "trip_id long, label int, is_validation boolean, " + ", ".join(f"{c} double" for c in FEATURES))
+    # Class 3 has no rows at all.
+    classes = spark.createDataFrame([(i,) for i in range(4)], "label int")
+    params = {**boosting.BOOSTING_PARAMS, "max_rounds": 200, "patience": 10, "block": 10, "depth": 2}
+    trees, losses = boosting.fit_boosted(rows, classes, "trip_id", **params)
+    best = int(np.argmin(losses))
+    assert best + 10 <= len(losses) < 200 and losses[best] < np.log(3)
+    assert {len(r["leaf"]) for r in trees.collect()} == {4 * (best + 1)}
