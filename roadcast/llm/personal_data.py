@@ -88,11 +88,12 @@ def find_by_form(docs: DataFrame) -> DataFrame:
 
 
 def learned_identifiers(finds: DataFrame) -> DataFrame:
-    """``value`` and ``kind`` of other identifiers that stand where one kind of data usually does.
+    """``context``, ``value`` and ``kind`` of other identifiers that stand where one kind of data usually does.
 
     ``finds`` has ``context``, ``value`` and ``kind`` (null for other identifiers). A
     context's share of a kind is the mean over its values; a value that isn't known by
-    its form gets the mean of its contexts, and each round carries both further.
+    its form gets the mean of all its contexts, where those with too few finds count as
+    0, and each round carries both further.
     """
     spark = finds.sparkSession
     known = [F.max((F.col("kind") == k).cast("double")).alias(k) for k in KINDS]
@@ -106,7 +107,8 @@ def learned_identifiers(finds: DataFrame) -> DataFrame:
         contexts = (
             pairs.join(scores, "value", "left").groupBy("context").agg(F.count_if(F.col("seeds") > 0).alias("finds"), *share)
         )
-        contexts = contexts.where(F.col("finds") >= LEAST_FINDS)
+        contexts = contexts.select("context", *[F.when(F.col("finds") >= LEAST_FINDS, F.col(k)).otherwise(0.0).alias(k) for k in KINDS])
+        contexts = materialize(contexts, work_path(spark, "personal_data"))
         values = materialize(
             pairs.where("seeds = 0").select("context", "value").join(contexts, "context")
             .groupBy("value").agg(*[F.avg(k).alias(k) for k in KINDS]),
@@ -114,7 +116,8 @@ def learned_identifiers(finds: DataFrame) -> DataFrame:
         )
     best = F.greatest(*KINDS)
     kind = F.coalesce(*[F.when(F.col(k) == best, F.lit(k)) for k in KINDS])
-    return values.where(best >= LEAST_SHARE).select("value", kind.alias("kind"))
+    sure = [t.where(best >= LEAST_SHARE).select(name, kind.alias("kind")) for name, t in (("value", values), ("context", contexts))]
+    return pairs.where("seeds = 0").select("context", "value").join(sure[0], "value").join(sure[1], ["context", "kind"])
 
 
 def _each(array: str, **fields: Column | str) -> Column:
@@ -142,12 +145,12 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
         "doc", F.array_sort(spans).alias("base"), every.alias("finds"), F.monotonically_increasing_id().alias("row")
     )
     found = materialize(found, work_path(spark, "personal_data"))
-    each = found.select("row", F.explode("finds").alias("find")).select("row", "find.*")
-    words = F.concat_ws(" ", *[F.lower(F.regexp_extract("before", CONTEXT, i)) for i in (1, 2)])
-    learned = learned_identifiers(each.select(words.alias("context"), "value", "kind").where("context <> ' '"))
+    words = F.concat_ws(" ", *[F.lower(F.regexp_extract("find.before", CONTEXT, i)) for i in (1, 2)])
+    each = found.select("row", F.explode("finds").alias("find")).select("row", "find.*", words.alias("context")).where("context <> ' '")
+    learned = learned_identifiers(each.select("context", "value", "kind"))
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("k")).cast("int") - 1
     more = (
-        each.where("kind is null").select("row", "value", "start", "end").join(learned.withColumnRenamed("kind", "k"), "value")
+        each.where("kind is null").select("row", "context", "value", "start", "end").join(learned.withColumnRenamed("kind", "k"), ["context", "value"])
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", number.alias("kind"), "end"))).alias("more"))
     )
     apart = F.expr("filter(more, m -> not exists(base, b -> b.start < m.end and m.start < b.end))")

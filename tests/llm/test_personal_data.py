@@ -58,6 +58,19 @@ def test_contexts_reveal_other_identifiers(spark):
     assert "Please call me on <phone> today" in masked and "the size is <ip> or" in masked and texts[9] in masked
 
 
+def learned(spark, texts):
+    """What is found by context, with the text it stands in."""
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    return {(r.text, r.text[s.start : s.end]) for r in pd.find_personal_data(docs).collect() for s in r.learned}
+
+
+def test_ordinary_numbers_stay(spark):
+    calls = [f"Please call me on +1 (555) 010-{i:04d} today" for i in range(30)]
+    local = "Please call me on 555-0199 today"
+    years = [f"{a} {b} 2023 was warm" for a in ("all", "of", "then") for b in ("summer", "autumn", "winter")]
+    assert learned(spark, [*calls, local, "Please call me on 2023 today", *years]) == {(local, "555-0199")}
+
+
 def test_overlaps_and_no_documents(spark):
     docs = spark.createDataFrame([("x 1.2.3.4@b.org, é +1.22.33.44 z",), ("none",), (None,)], "text string")
     found = pd.find_personal_data(docs).select(pd.masked(F.col("text"), F.col("base"))).collect()
