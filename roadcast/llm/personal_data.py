@@ -31,7 +31,6 @@ IDENTIFIER = r"(?<!\S)[A-Za-z(]{0,8}+[0-9][0-9A-Za-z()./-]{3,30}(?<=[0-9])(?![0-
 CONTEXT = r"(?<!\S)([^\s0-9]+)\s+([^\s0-9]+)\s+$"
 #: Distinct finds of a context, and share of one kind among them, from which it vouches.
 LEAST_FINDS, LEAST_SHARE = 5, 0.8
-ROUNDS = 3
 
 FIND = "struct<start:int,end:int,value:string,before:string>"
 PLACES = f"""
@@ -91,33 +90,44 @@ def learned_identifiers(finds: DataFrame) -> DataFrame:
     """``context``, ``value`` and ``kind`` of other identifiers that stand where one kind of data usually does.
 
     ``finds`` has ``context``, ``value`` and ``kind`` (null for other identifiers). A
-    context's share of a kind is the mean over its values; a value that isn't known by
-    its form gets the mean of all its contexts, where those with too few finds count as
-    0, and each round carries both further.
+    value is taken behind contexts that vouch for its kind, unless most of its places are
+    behind others. The finds of a context are the values known by their form and those
+    taken by their places elsewhere. Values that stand elsewhere and aren't taken there
+    speak against it; values that stand nowhere else say nothing. A context vouches if
+    its finds agree and are not outweighed; such contexts are added until none is new.
     """
     spark = finds.sparkSession
     known = [F.max((F.col("kind") == k).cast("double")).alias(k) for k in KINDS]
-    pairs = finds.groupBy("context", "value").agg(F.count("kind").alias("seeds"), *known)
+    pairs = finds.groupBy("context", "value").agg(F.count("*").alias("n"), F.count("kind").alias("seeds"), *known)
     pairs = materialize(pairs.na.fill(0.0, KINDS), work_path(spark, "personal_data"))
-    values = pairs.where("seeds = 0").select("value").distinct().withColumns({k: F.lit(0.0) for k in KINDS})
-    for _ in range(ROUNDS):
-        scores = values.select("value", *[F.col(k).alias(f"_{k}") for k in KINDS])
-        share = [F.avg(F.when(F.col("seeds") > 0, F.col(k)).otherwise(F.coalesce(f"_{k}", F.lit(0.0)))).alias(k) for k in KINDS]
-        # Unknown values count for a context's share only as far as other contexts vouch for them.
-        contexts = (
-            pairs.join(scores, "value", "left").groupBy("context").agg(F.count_if(F.col("seeds") > 0).alias("finds"), *share)
-        )
-        contexts = contexts.select("context", *[F.when(F.col("finds") >= LEAST_FINDS, F.col(k)).otherwise(0.0).alias(k) for k in KINDS])
-        contexts = materialize(contexts, work_path(spark, "personal_data"))
-        values = materialize(
-            pairs.where("seeds = 0").select("context", "value").join(contexts, "context")
-            .groupBy("value").agg(*[F.avg(k).alias(k) for k in KINDS]),
-            work_path(spark, "personal_data"),
-        )
-    best = F.greatest(*KINDS)
+    others = pairs.where("seeds = 0").select("context", "value", "n")
+    others = others.join(others.groupBy("value").agg(F.sum("n").alias("total")), "value")
+    others = materialize(others, work_path(spark, "personal_data"))
+    # The more of a value's places are elsewhere, the more its doubt weighs.
+    weight = 1 - F.col("n") / F.col("total")
+    doubt = others.groupBy("context").agg(F.sum(weight).alias("doubt"))
+    known = pairs.where("seeds > 0").select("context", *KINDS, F.lit(0.0).alias("cleared"))
+    vouching = others.where("false").select("context", F.lit("").alias("kind"))
+    places = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in KINDS]
+    every, best = sum(F.col(k) for k in KINDS), F.greatest(*KINDS)
     kind = F.coalesce(*[F.when(F.col(k) == best, F.lit(k)) for k in KINDS])
-    sure = [t.where(best >= LEAST_SHARE).select(name, kind.alias("kind")) for name, t in (("value", values), ("context", contexts))]
-    return pairs.where("seeds = 0").select("context", "value").join(sure[0], "value").join(sure[1], ["context", "kind"])
+    while True:
+        behind = others.join(vouching, "context")
+        support = materialize(behind.groupBy("value").agg(*places), work_path(spark, "personal_data"))
+        here = {k: F.when(F.col("kind") == k, F.col("n")).otherwise(0) for k in KINDS}
+        taken = [(2 * (F.col(k) - here[k]) >= F.col("total") - F.col("n")).cast("double").alias(k) for k in KINDS]
+        learned = others.where("n < total").join(support, "value").join(vouching, "context", "left")
+        learned = learned.select("context", weight.alias("weight"), *taken).select("context", *KINDS, (F.col("weight") * best).alias("cleared"))
+        counts = known.unionByName(learned).groupBy("context").agg(*[F.sum(k).alias(k) for k in [*KINDS, "cleared"]])
+        sure = (every >= LEAST_FINDS) & (best >= LEAST_SHARE * every)
+        new = counts.where(sure).join(doubt, "context").where(F.round(best + F.col("cleared") - F.col("doubt"), 6) >= 0)
+        new = new.select("context", kind.alias("kind")).join(vouching, "context", "left_anti")
+        new = materialize(new, work_path(spark, "personal_data"))
+        if new.isEmpty():
+            break
+        vouching = vouching.unionByName(new)
+    own = F.coalesce(*[F.when(F.col("kind") == k, F.col(k)) for k in KINDS])
+    return behind.join(support, "value").where(2 * own >= F.col("total")).select("context", "value", "kind")
 
 
 def _each(array: str, **fields: Column | str) -> Column:

@@ -71,6 +71,16 @@ def test_ordinary_numbers_stay(spark):
     assert learned(spark, [*calls, local, "Please call me on 2023 today", *years]) == {(local, "555-0199")}
 
 
+def test_found_numbers_reveal_further_contexts(spark):
+    texts = [f"Please call me on +1 (555) 010-{i:04d} today" for i in range(8)]
+    local = [f"Please call me on 555-{i:04d} today" for i in range(14)]
+    office = [f"Our office tel. 555-{i:04d} rings" for i in range(5)] + ["Our office tel. 555-7777 rings"]
+    night = [f"Use night line 555-{i:04d} then" for i in range(5)] + ["Use night line 555-8888 then"]
+    years = [f"In the year {y} it" for y in range(2000, 2020)]
+    found = learned(spark, [*texts, *local, *office, *night, *years])
+    assert {t for t, _ in found} == {*local, *office, *night}
+
+
 def test_overlaps_and_no_documents(spark):
     docs = spark.createDataFrame([("x 1.2.3.4@b.org, é +1.22.33.44 z",), ("none",), (None,)], "text string")
     found = pd.find_personal_data(docs).select(pd.masked(F.col("text"), F.col("base"))).collect()
