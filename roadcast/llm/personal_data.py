@@ -25,8 +25,11 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS]
-#: Other words that could identify someone: at least five digits or letters with digits at their end.
-IDENTIFIER = r"(?<!\S)[A-Za-z(]{0,8}+[0-9][0-9A-Za-z()./-]{3,30}(?<=[0-9])(?![0-9A-Za-z])"
+#: Other words that could identify someone: at least four digits or letters with digits at
+#: their end. Groups of digits may have single blanks between them, as in 020 7946 0958,
+#: but not before an e-mail or IP address.
+BLANK = r"(?<=[0-9)])\x20(?=\(?[0-9])(?![^\s@]*+@|[0-9]++(?:\.[0-9]++){3})"
+IDENTIFIER = rf"(?<!\S)[A-Za-z(]{{0,8}}+[0-9](?:[0-9A-Za-z()./-]|{BLANK}){{3,30}}(?<=[0-9])(?![0-9A-Za-z])"
 #: The two words before a find; they have no digits.
 CONTEXT = r"(?<!\S)([^\s0-9]+)\s+([^\s0-9]+)\s+$"
 #: Distinct finds of a context, and share of one kind among them, from which it vouches.

@@ -81,6 +81,14 @@ def test_found_numbers_reveal_further_contexts(spark):
     assert {t for t, _ in found} == {*local, *office, *night}
 
 
+def test_numbers_with_blanks_are_found_whole(spark):
+    calls = [f"Please call me on +1 (555) 010-{i:04d} today" for i in range(8)]
+    local = ["(555) 010-0199", "555 0199", "020 7946 0958", "06 12 34 56 78", "(020) 7946 0958", "555-0188"]
+    texts = {f"Please call me on {n} today": n for n in local}
+    texts |= {f"Please call me on 555-0177 {known} today": "555-0177" for known in ("1.2.3.4", "12@b.org")}
+    assert learned(spark, [*calls, *texts, "The sum of 020 7946 was"]) == set(texts.items())
+
+
 def test_overlaps_and_no_documents(spark):
     docs = spark.createDataFrame([("x 1.2.3.4@b.org, é +1.22.33.44 z",), ("none",), (None,)], "text string")
     found = pd.find_personal_data(docs).select(pd.masked(F.col("text"), F.col("base"))).collect()
