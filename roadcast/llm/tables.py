@@ -8,6 +8,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 
