@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -30,8 +31,10 @@ from roadcast.llm.text_groups import groups
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, and pre-tokens, whose ids a worker remembers (about 250 bytes each).
-REMEMBERED = 450_000
+#: Where a match of the pattern may reach over the start of a single blank: between other white space.
+BLANKS = re.compile(r"\s (?:\s|\Z)")
+#: Bytes of words and their ids that a worker remembers; an entry has some 200 beside its own.
+REMEMBERED, ENTRY = 100_000_000, 200
 
 
 class Vocabulary:
@@ -50,7 +53,7 @@ class Vocabulary:
             self.at[slot] = (token, self.ranks[token])
         self.pieces = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.size = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token: the lowest-ranked pair merges first, the leftmost of equals."""
@@ -79,23 +82,21 @@ class Vocabulary:
     def learn(self, words: list[str]) -> None:
         """Remember the ids of new words; pre-tokens in the vocabulary need no merging."""
         split = [self.pieces(w) for w in words]
-        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.parts]
-        data = [p.encode() for p in new]
+        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.known]
+        data, found = [p.encode() for p in new], {}
         slots = self.whole.index(np.array([*map(xxhash.xxh64_intdigest, data)], dtype=np.uint64))
         for text, piece, slot in zip(new, data, slots.tolist()):
             token, rank = self.at[slot]
             ids = [rank] if token == piece else self.merge(piece)
-            self.parts[text] = pack(f"{len(ids)}i", *ids)
+            found[text] = pack(f"{len(ids)}i", *ids)
         for word, own in zip(words, split):
-            self.known[word] = b"".join(map(self.parts.__getitem__, own))
+            ids = b"".join([found.get(p) or self.known[p] for p in own])
+            self.known[word] = ids
+            self.size += ENTRY + len(word) + len(ids)
 
     def words(self, text: str) -> list[str]:
-        """Parts of a text that can be split and encoded each on its own.
-
-        No match of the pattern reaches over the start of a single blank; where
-        blanks follow each other they belong together, so the pattern itself splits.
-        """
-        if "  " in text:
+        """Parts of a text that can be split and encoded each on its own."""
+        if BLANKS.search(text):
             return self.pieces(text)
         first, *rest = text.split(" ")
         return [first, *[" " + w for w in rest]]
@@ -106,10 +107,9 @@ class Vocabulary:
         new = {w for words in split for w in words if w not in self.known}
         self.learn([*new])
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
-        for memory in (self.known, self.parts):
-            if len(memory) > REMEMBERED:  # the older half goes; what is frequent soon comes back
-                for word in [*islice(memory, len(memory) // 2)]:
-                    del memory[word]
+        if self.size > REMEMBERED:  # the older half goes; what is frequent soon comes back
+            for word in [*islice(self.known, len(self.known) // 2)]:
+                self.size -= ENTRY + len(word) + len(self.known.pop(word))
         return ids
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -158,14 +158,32 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
     return text(ids)
 
 
+def encode_and_decode(text: Column, ranks: Broadcast) -> Column:
+    """A struct of ``ids`` and ``decoded``, the bytes they stand for, from one pass in one worker."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(ranks.value)
+        for batch in batches:
+            found = []
+            for texts in groups(batch):
+                found += vocabulary.encode(texts)
+            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(found or [np.empty(0, np.int32)]))
+            yield pa.StructArray.from_arrays([ids, pa.array(map(vocabulary.decode, found), pa.binary())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_documents(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = load_ranks(spark, os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, tables, "documents").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
+    both = encode_and_decode(F.col("text"), ranks).alias("both")
+    encoded = read_table(spark, tables, "documents").select("doc_id", both).select("doc_id", "both.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -10,13 +10,15 @@ from roadcast.llm.tables import read_table
 #: White space between words: the ASCII characters only.
 BLANKS = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
-#: A line of text ends a sentence, a clause or a quotation.
-ENDS = r"[.!?:;,…。！？'\"”’»)\]][\x20\x09-\x0D]*$"
+#: A line of text ends a sentence, a clause or a quotation, in any script.
+ENDS = r"[\p{Po}\p{Pf}\p{Pe}&&[^#%&*@/\\•·]][\x20\x09-\x0D]*\z"
 #: Menus and link lists: three separators or more.
 NAVIGATION = r"(?:[|»›•·→][^|»›•·→]*){3}"
+#: Whole phrases only; their words alone also stand in ordinary sentences.
 BOILERPLATE = (
-    r"(?i)\b(?:all rights reserved|cookies?|enable javascript|lorem ipsum|privacy policy|"
-    r"sign (?:in|up)|subscribe|terms of (?:service|use))\b"
+    r"(?i)\b(?:all rights reserved|(?:we|site|page) uses? cookies|accept (?:all )?cookies|cookie (?:policy|settings)|"
+    r"enable javascript|lorem ipsum|(?:our|read the) privacy policy|terms of (?:service|use)|"
+    r"(?:please )?sign (?:in|up) (?:to continue|here|now)|subscribe (?:now|here|to our newsletter))\b"
 )
 #: Share of a text's characters that must be left; limits of the base rules in words and percent.
 LEAST_KEPT, LEAST_WORDS, MOST_REPEATED = 0.5, 10, 20
@@ -48,7 +50,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     or more. Runs are compared by 64-bit hashes. Null texts count nothing.
     """
     own = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    trimmed = F.regexp_replace(own, f"^{BLANKS}|{BLANKS}$", "")
+    trimmed = F.regexp_replace(own, rf"\A{BLANKS}|{BLANKS}\z", "")
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANKS))
     lines = F.filter(F.split(own, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     out = docs.withColumns({"_words": words, "_lines": lines})

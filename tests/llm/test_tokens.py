@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from roadcast.session import work_path
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
-PARTS = [" ", "  ", "\n", "\t", "a", "B", "ing", "'s", "'", "é", "é", "H̱", "ß", "Σ", "İ", "漢字", "🙂", "12", "!?", " ", "\u0085", "\x1c", "<|endoftext|>"]
+PARTS = [" ", "  ", "\n", "\t", "a", "B", "ing", "'s", "'", "é", "é", "H̱", "ß", "Σ", "İ", "漢字", "🙂", "12", "!?", " ", "\u0085", "\x1c", "\n ", " \n", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -33,10 +34,24 @@ def test_byte_bpe_equals_the_library_and_decodes_exactly(spark, texts):
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=merges, special_tokens={})
     ranks = byte_bpe.load_ranks(spark, path)
     df = spark.createDataFrame([(t,) for t in texts], "ids string").select("ids", byte_bpe.encode(F.col("ids"), ranks).alias("found"))
-    rows = df.select("*", byte_bpe.decode(F.col("found"), ranks).alias("back")).collect()
+    rows = df.select("*", byte_bpe.decode(F.col("found"), ranks).alias("back"),
+                     byte_bpe.encode_and_decode(F.col("ids"), ranks).alias("both")).collect()
     for r in rows:
         assert r.found == library.encode_ordinary(r.ids or "")
-        assert bytes(r.back) == (r.ids or "").encode()
+        assert bytes(r.back) == bytes(r.both.decoded) == (r.ids or "").encode()
+        assert r.both.ids == r.found
+
+
+def test_query_columns(spark, texts, tmp_path):
+    spark.createDataFrame([*enumerate(texts[-300:])], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    with open(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=merges, special_tokens={})
+    for r in byte_bpe.encode_documents(spark, str(tmp_path)).collect():
+        text = texts[-300:][r.doc_id] or ""
+        ids = library.encode_ordinary(text)
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert r.decoded_sha256 == sha256(text.encode()).hexdigest()
 
 
 def test_token_files_give_every_document_by_key(spark, texts):
