@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm.byte_bpe import decode, encode, load_ranks
+from roadcast.llm.byte_bpe import encode_and_decode, load_ranks
 from roadcast.llm.decontamination import find_passages
 from roadcast.llm.language import UNKNOWN, fit_language_model, language
 from roadcast.llm.personal_data import find_personal_data, masked
@@ -48,9 +48,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, checked by decoding them again."""
     ranks = load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", "text", encode(F.col("text"), ranks).alias("ids"))
-    same = decode(F.col("ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("decodes"))
+    encoded = docs.select("doc_id", "lang", "source", "text", encode_and_decode(F.col("text"), ranks).alias("_both"))
+    same = F.col("_both.decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    return encoded.select("doc_id", "lang", "source", "_both.ids", F.size("_both.ids").alias("n_tokens"), same.alias("decodes"))
 
 
 STAGES = [
