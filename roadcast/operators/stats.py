@@ -48,15 +48,46 @@ def ranked_values(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+#: How far around the middle, as a share of the rows, exact medians look first, and the sketch's accuracy.
+NEAR_MIDDLE, SKETCH = 0.0002, 20_000
+
+
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: the exact median of each column (mean of the two middle values for an even count)."""
-    ranked = ranked_values(df, cols)
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-    mids = ranked.where((F.col("_p") == lo) | (F.col("_p") == hi))
-    per_col = mids.groupBy("_name").agg(F.avg("_value").alias("_median"))
-    wide = per_col.groupBy().pivot("_name", cols).agg(F.first("_median"))
-    return wide.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    """One row: the exact median of each column (mean of the two middle values for an even count).
+
+    A quantile sketch brackets the middle of each column. Rows below the bracket are only
+    counted and those inside are ranked, a few in ten thousand. A column whose bracket
+    misses the middle is ranked whole. NULL and NaN don't count.
+    """
+    numbers = df.select(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None)).alias(f"v{i}") for i, c in enumerate(cols)])
+    about = numbers.agg(*[
+        F.struct(F.count(v), F.percentile_approx(v, [0.5 - NEAR_MIDDLE, 0.5 + NEAR_MIDDLE], SKETCH)).alias(v) for v in numbers.columns
+    ]).first()
+    brackets = {v: (n, *ends) for v, (n, ends) in zip(numbers.columns, about) if n}
+    medians = _middle_values(numbers, brackets)
+    missed = {v: (n, float("-inf"), float("inf")) for v, (n, *_) in brackets.items() if v not in medians}
+    medians |= _middle_values(numbers, missed)
+    return df.sparkSession.createDataFrame(
+        [tuple(medians.get(v) for v in numbers.columns)], ", ".join(f"`{c}` double" for c in cols))
+
+
+def _middle_values(numbers: DataFrame, brackets: dict[str, tuple[int, float, float]]) -> dict[str, float]:
+    """Medians of the columns whose middle lies in their bracket (row count, least and largest value)."""
+    if not brackets:
+        return {}
+    below = numbers.agg(*[F.count_if(F.col(v) < low).alias(v) for v, (_, low, _) in brackets.items()]).first().asDict()
+    near = F.array(*[F.when(F.col(v).between(low, high), F.struct(F.lit(v).alias("name"), F.col(v).alias("value")))
+                     for v, (_, low, high) in brackets.items()])
+    counts = numbers.select(F.explode(F.array_compact(near)).alias("x")).groupBy("x.name", "x.value").count()
+    spans = [(v, below[v], (n - 1) // 2, n // 2) for v, (n, *_) in brackets.items()]
+    spans = numbers.sparkSession.createDataFrame(spans, "name string, below long, lower long, upper long")
+    until = F.sum("count").over(Window.partitionBy("name").orderBy("value"))
+    ranked = counts.withColumn("until", until).join(F.broadcast(spans), "name").withColumn("until", F.col("until") + F.col("below"))
+    holds = [(F.col("until") - F.col("count") <= F.col(k)) & (F.col(k) < F.col("until")) for k in ("lower", "upper")]
+    middle = ranked.where(holds[0] | holds[1]).groupBy("name").agg(
+        F.max(F.when(holds[0], F.col("value"))).alias("lower"), F.max(F.when(holds[1], F.col("value"))).alias("upper"))
+    rows = middle.where("lower is not null and upper is not null").collect()  # one for each column
+    return {r["name"]: (r["lower"] + r["upper"]) / 2 for r in rows}
 
 
 def impute_with_row(df: DataFrame, fill_row: DataFrame, cols: list[str]) -> DataFrame:

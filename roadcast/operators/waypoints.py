@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scalar import latlon_text
@@ -27,11 +27,23 @@ def sample_indices(n: Column, max_points: int = 8, spacing: str = "inner") -> Co
     return F.when(n <= m, F.sequence(F.lit(0), (n - 1).cast("int"))).otherwise(sampled)
 
 
-def sample_points(points: Column, max_points: int = 8, spacing: str = "inner") -> Column:
-    """The sampled points, in index order (an empty list stays empty)."""
-    n = F.size(points)
-    idx = sample_indices(n, max_points, spacing)
-    return F.when(n == 0, points).otherwise(F.transform(idx, lambda i: F.get(points, i)))
+def sampled_waypoints(routes: DataFrame, nodes: DataFrame, max_points: int = 8, key: str = "plan_id",
+                      path: str = "node_sequence") -> DataFrame:
+    """Per route: ``n_points``, how many of its nodes are known, and the ``waypoints`` sampled from them.
+
+    Points are picked while they are still rows, so only the sampled ones are put into lists.
+    """
+    known = routes.select(key, F.posexplode(path).alias("pos", "node_id")).join(
+        nodes.where("lat is not null").select("node_id", "lat", "lon"), "node_id")
+    own = Window.partitionBy(key)
+    numbered = known.withColumns({"_n": F.count("*").over(own), "_i": F.row_number().over(own.orderBy("pos")) - 1})
+    picked = numbered.where(F.array_contains(sample_indices(F.col("_n").cast("int"), max_points), F.col("_i")))
+    points = picked.groupBy(key).agg(
+        F.max("_n").alias("_n"), F.sort_array(F.collect_list(F.struct("pos", "lat", "lon"))).alias("_points"))
+    latlon = F.transform("_points", lambda p: F.struct(p["lat"].alias("lat"), p["lon"].alias("lon")))
+    return routes.select(key).join(points, key, "left").select(
+        key, F.coalesce("_n", F.lit(0)).cast("int").alias("n_points"),
+        F.coalesce(dedupe_consecutive(latlon), F.array().cast("array<struct<lat:double,lon:double>>")).alias("waypoints"))
 
 
 def dedupe_consecutive(points: Column) -> Column:

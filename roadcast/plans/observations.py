@@ -18,9 +18,10 @@ from roadcast.operators.clean import (
     varying_groups,
 )
 from roadcast.operators.ordering import cyclic_index, fill_forward_backward
+from roadcast.operators.resampling import redraw_texts
 from roadcast.operators.stats import exact_medians, impute_with_row, value_domains
 from roadcast.session import materialize, work_path
-from roadcast.sources.tables import read_table
+from roadcast.sources.tables import SCHEMAS, read_csv_table, read_table
 
 MEASURES = ["traffic_distance_m", "traffic_duration_min"]
 OBS_VALUE_COLUMNS = [
@@ -317,3 +318,17 @@ def prepare_one_hot_table(spark: SparkSession, base: str) -> DataFrame:
     df = cyclic_index(df, ["collected_at", "obs_id"], 7).drop("position")
     value_cols = [c for c in df.columns if c != "obs_id"]
     return drop_sparse_rows(df, value_cols, 0.7).drop("n_values")
+
+
+def resample_observation_texts(spark: SparkSession, base: str, cols: tuple[str, ...] = ("date", "conditions")) -> DataFrame:
+    """A synthetic copy of the observations with ``cols`` redrawn from their own values; places and routes stay."""
+    df = distinct_by_key(observations(spark, base), "obs_id").select("obs_id", "route_id", "source", "destination", *cols)
+    df = materialize(df, work_path(spark, "observation_texts"))
+    return materialize(redraw_texts(df, [*cols], "obs_id"), work_path(spark, "resampled_observations"))
+
+
+def import_observation_csv(spark: SparkSession, files: str) -> DataFrame:
+    """Typed observations from header CSV files; damaged records are written to a reject table with their reason."""
+    accepted, rejected = read_csv_table(spark, files, SCHEMAS["observations"])
+    rejected.write.parquet(work_path(spark, "rejected_observations"))
+    return accepted

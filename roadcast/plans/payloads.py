@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions.scalar import latlon_text
-from roadcast.operators.graph import points_of, resolve_coordinates
-from roadcast.operators.waypoints import (
-    dedupe_consecutive, last_point_key, positions_key, sample_points,
-)
+from roadcast.operators.waypoints import last_point_key, positions_key, sampled_waypoints
 from roadcast.plans.network import waypoint_table
 from roadcast.session import broadcast_if_small, materialize, work_path
 from roadcast.sources.payloads import (
@@ -94,13 +91,11 @@ def enrich_routes_by_geometry(spark: SparkSession, base: str, max_points: int =
     """Weather at each route's last waypoint and traffic over its sampled waypoints, per day."""
     good, bad = parse_routes(read_table(spark, base, "route_paths"))
     bad.write.parquet(work_path(spark, "geometry_quarantine"))
-    coords = resolve_coordinates(good, read_table(spark, base, "road_nodes"))
-    wp = dedupe_consecutive(sample_points(points_of(), max_points, "inner"))
-    sampled = coords.select("plan_id", wp.alias("wp")).where(F.size("wp") >= 2).select(
+    sampled = sampled_waypoints(good, read_table(spark, base, "road_nodes"), max_points).where(F.size("waypoints") >= 2).select(
         "plan_id",
-        F.size("wp").cast("int").alias("positions_sampled"),
-        last_point_key(F.col("wp")).alias("weather_key"),
-        positions_key(F.col("wp")).alias("traffic_key"),
+        F.size("waypoints").cast("int").alias("positions_sampled"),
+        last_point_key(F.col("waypoints")).alias("weather_key"),
+        positions_key(F.col("waypoints")).alias("traffic_key"),
     )
     routes = good.select("plan_id", "route_id", "source", "destination").join(sampled, "plan_id")
     out = _attach(routes, spark, base, ["positions_sampled"])

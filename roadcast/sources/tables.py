@@ -9,8 +9,11 @@ after the read are pushed into the Parquet scan by Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadcast.session import materialize, work_path
+
 _S = T.StringType()
 _D = T.DoubleType()
 _I = T.IntegerType()
@@ -88,18 +91,37 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Header CSV scan; empty fields are missing. Without a schema, types are inferred."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+#: Text keeps its blanks and line breaks; quotes inside quoted text are doubled.
+CSV = dict(header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Header CSV sink without an index; overwrites ``path``.
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Records of header CSV files with typed columns, and the damaged ones as ``record`` and ``reason``.
 
-    Always write to a path other than the one the plan reads from: reads are
-    lazy, so overwriting the input would destroy the rows being written.
+    A record with more or fewer fields than ``schema``, or with text where a number or time
+    belongs, is rejected whole. Empty fields and texts, and NaN, are null. Files are read in one
+    piece each, since text may hold line breaks, so large tables should come as many files.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    bad = "_damaged_record"
+    declared = T.StructType([*schema.fields, T.StructField(bad, T.StringType())])
+    rows = spark.read.options(**CSV, mode="PERMISSIVE", columnNameOfCorruptRecord=bad).schema(declared).csv(path)
+    rows = materialize(rows, work_path(spark, "csv"))
+    values = []
+    for field in schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = F.when(~F.isnan(value), value)
+        elif isinstance(field.dataType, T.StringType):
+            value = F.nullif(value, F.lit(""))
+        values.append(value.alias(field.name))
+    accepted = rows.where(F.col(bad).isNull()).select(*values)
+    texts = ", ".join(f"c{i} STRING" for i in range(len(schema)))
+    split = F.from_csv(F.col(bad), F.lit(f"{texts}, {bad} STRING"), {"escape": '"', "columnNameOfCorruptRecord": bad})
+    reason = F.when(split[bad].isNull(), "text in a number or time").otherwise("wrong number of fields")
+    return accepted, rows.where(F.col(bad).isNotNull()).select(F.col(bad).alias("record"), reason.alias("reason"))
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Header CSV files that ``read_csv_table`` reads back; ``path`` must not exist yet."""
+    texts = [F.col(f"`{c}`").cast("string").alias(c) for c in df.columns]  # keeps microseconds
+    df.select(*texts).write.options(**{k: v for k, v in CSV.items() if k != "multiLine"}).csv(path)
