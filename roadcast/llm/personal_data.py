@@ -8,7 +8,7 @@ those for further contexts. All of it is column expressions, joins and aggregati
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +36,8 @@ CONTEXT = r"(?<!\S)([^\s0-9]+)\s+([^\s0-9]+)\s+$"
 LEAST_FINDS, LEAST_SHARE = 5, 0.8
 
 FIND = "struct<start:int,end:int,value:string,before:string>"
-PLACES = f"""
-    aggregate(
-        filter(zip_with({{values}}, split(text, '{{pattern}}', -1), (v, g) -> struct(v, g)), x -> x.v is not null),
-        struct(0 as at, cast(array() as array<{FIND}>) as found),
-        (a, x) -> struct(
-            a.at + length(x.g) + length(x.v) as at,
-            concat(a.found, array(struct(
-                a.at + length(x.g) as start, a.at + length(x.g) + length(x.v) as end, x.v as value, right(x.g, 80) as before
-            ))) as found
-        ),
-        a -> a.found
-    )
-"""
+#: Adding to a list or text copies it, so long ones are put together from groups of this size.
+GROUP = 256
 DIGITS = "regexp_replace(x.value, '[^0-9]', '')"
 LUHN = f"""
     aggregate(
@@ -72,11 +61,45 @@ def _sql(pattern: str) -> str:
     return pattern.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _gather(items: Column, empty: Column, step: Callable, common: Callable = lambda at, few: F.lit(0)) -> Column:
+    """What ``step`` adds for each item, from left to right, joined: a struct of ``at`` and ``out``.
+
+    ``step(at, item, shared)`` gives the next place and what to add behind ``out``. ``shared`` is
+    the value of ``common(at, few)``, worked out once for each group of items.
+    """
+    def result(at: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), out.alias("out"))
+
+    def group(done: Column, few: Column) -> Column:
+        def one(so_far: Column, item: Column, shared: Column) -> Column:
+            at, more = step(so_far["at"], item, shared)
+            return result(at, F.concat(so_far["out"], more))
+
+        first = F.struct(done["at"].alias("at"), common(done["at"], few).alias("value"))
+        own = F.transform(F.array(first), lambda s: F.aggregate(few, result(s["at"], empty), lambda a, x: one(a, x, s)))
+        return F.aggregate(own, done, lambda before, now: result(now["at"], F.concat(before["out"], now["out"])))
+
+    def whole(every: Column) -> Column:
+        last = F.floor((F.size(every) - 1) / GROUP).cast("int")
+        groups = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(every, i * GROUP + 1, F.lit(GROUP)))
+        return F.aggregate(groups, result(F.lit(0), empty), group)
+
+    return F.transform(F.array(items), whole)[0]
+
+
 def _with_places(docs: DataFrame, name: str, pattern: str) -> DataFrame:
     """Add ``name``: every match in ``text`` with its place in code points and what stands before it."""
     values = docs.withColumn("_values", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    places = F.expr(PLACES.format(values="_values", pattern=_sql(pattern)))
     none = F.array().cast(f"array<{FIND}>")
+
+    def place(at: Column, x: Column, _: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
+        end = start + F.length(x["value"])
+        find = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(80)).alias("before"))
+        return end, F.array(find)
+
+    pairs = F.zip_with("_values", F.split("text", pattern, -1), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
+    places = _gather(F.filter(pairs, lambda x: x["value"].isNotNull()), none, place)["out"]
     return values.withColumn(name, F.when(F.size("_values") > 0, places).otherwise(none)).drop("_values")
 
 
@@ -166,8 +189,16 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
         each.where("kind is null").select("row", "context", "value", "start", "end").join(learned.withColumnRenamed("kind", "k"), ["context", "value"])
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", number.alias("kind"), "end"))).alias("more"))
     )
-    apart = F.expr("filter(more, m -> not exists(base, b -> b.start < m.end and m.start < b.end))")
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+
+    def near(at: Column, few: Column) -> Column:
+        return F.filter("base", lambda b: (b["start"] < F.array_max(few["end"])) & (b["end"] > F.array_min(few["start"])))
+
+    def if_apart(at: Column, m: Column, shared: Column) -> tuple[Column, Column]:
+        meets = F.exists(shared["value"], lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+        return at, F.when(meets, none).otherwise(F.array(m))
+
+    apart = F.when(F.col("more").isNotNull(), _gather(F.col("more"), none, if_apart, near)["out"])
     kept = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if (keep_text or c != text) and c not in ("base", "learned")]
     return found.drop("finds").join(more, "row", "left").select(*kept, "base", F.coalesce(apart, none).alias("learned"))
 
@@ -175,17 +206,18 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind, like ``<email>``; overlapping spans become one."""
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        name = F.when(span["start"] >= done["at"], F.element_at(names, span["kind"] + 1)).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], gap, name).alias("out"))
+    def part(at: Column, few: Column) -> Column:
+        return F.substring(text, at + 1, F.array_max(few["end"]) - at)
 
-    def rest(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    def replace(at: Column, span: Column, shared: Column) -> tuple[Column, Column]:
+        gap = F.substring(shared["value"], at - shared["at"] + 1, F.greatest(span["start"] - at, F.lit(0)))
+        name = F.when(span["start"] >= at, F.element_at(names, span["kind"] + 1)).otherwise("")
+        return F.greatest(at, span["end"]), F.concat(gap, name)
 
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, step, rest)).otherwise(text)
+    done = F.transform(F.array(_gather(F.array_sort(spans), F.lit(""), replace, part)),
+                       lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))[0]
+    return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:

@@ -26,7 +26,9 @@ def valid(kind, value):
 
 
 def plain(text):
-    found = [(m.start(), k, m.end()) for k, (name, p) in enumerate(BASE.items()) for m in re.finditer(p, text or "") if valid(name, m[0])]
+    # A text without @ has no address; searching a long one for it takes minutes.
+    own = [(k, name, p) for k, (name, p) in enumerate(BASE.items()) if name != "email" or "@" in (text or "")]
+    found = [(m.start(), k, m.end()) for k, name, p in own for m in re.finditer(p, text or "") if valid(name, m[0])]
     return sorted(found)
 
 
@@ -95,3 +97,19 @@ def test_overlaps_and_no_documents(spark):
     assert [r[0] for r in found][1:] == ["none", None]
     assert "b.org" not in found[0][0] and "22" not in found[0][0]
     assert pd.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_texts_with_very_many_finds(spark):
+    known = " ".join(f"a{i}@b.org 1.2.3.{i % 300}@c.org" for i in range(10_000))
+    calls = " ".join(f"call me +1 (555) 01{i:05d} or call me 555-{i:05d} x" for i in range(1_000))
+    docs = spark.createDataFrame([(known,), (calls,)], "text string")
+    found = pd.find_personal_data(docs)
+    for r in found.select("*", pd.masked(F.col("text"), F.concat("base", "learned")).alias("masked")).collect():
+        assert spans(r.base) == plain(r.text)
+        assert len(r.learned) == (1_000 if r.text == calls else 0)
+        out, at = [], 0
+        for start, kind, end in sorted(spans(r.base) + spans(r.learned)):
+            if start >= at:
+                out += [r.text[at:start], f"<{pd.KINDS[kind]}>"]
+            at = max(at, end)
+        assert r.masked == "".join(out) + r.text[at:]
