@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import draws
 from roadcast.functions.scalar import (
-    clip, congestion_pressure, is_peak, round_even, travel_minutes, variant_base,
+    clip, congestion_pressure, is_peak, is_weekend, round_even, travel_minutes, variant_base,
 )
 from roadcast.operators.clean import drop_repeats
 from roadcast.session import materialize, work_path
@@ -223,7 +223,7 @@ def calibrate_condition_factors(spark: SparkSession, base: str) -> DataFrame:
         "ratio", F.col("traffic_duration_min") / F.col("base_duration_min"))
     levels = {"weather": F.col("conditions"),
               "peak": F.when(F.col("hour_of_day").isNotNull(), is_peak("hour_of_day")),
-              "weekend": F.col("day_of_week").isin(6, 7).cast("int")}
+              "weekend": is_weekend("day_of_week", monday=1)}
     means = ratios.select("variant", "ratio", F.explode(F.array(*[
         F.struct(F.lit(name).alias("factor"), level.alias("level")) for name, level in levels.items()
     ])).alias("f")).where(F.col("f.level").isNotNull()).groupBy("f.factor", "variant", "f.level").agg(
