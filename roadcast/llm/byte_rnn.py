@@ -77,7 +77,7 @@ class ByteRnn:
 
     def label(self, texts: list[bytes]) -> np.ndarray:
         """Mean label probabilities over all bytes of each text (zeros for an empty one)."""
-        counts = np.array([-(-len(t) // SPAN) for t in texts])
+        counts = np.array([-(-len(t) // SPAN) for t in texts], np.int64)  # whole numbers for no text, too
         data = np.zeros((int(counts.sum()), SPAN), np.uint8)
         length = np.full(len(data), SPAN)
         ends = np.cumsum(counts)

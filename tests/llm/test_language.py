@@ -44,3 +44,8 @@ def test_odd_texts(spark):
     assert all(0 <= p.score <= 1 for p in got)
     assert fit_language_model(docs.limit(0)) is None
     assert docs.select(language(F.col("text"), None).alias("p")).where("p.lang = 'und'").count() == len(rows)
+
+
+def test_no_texts_have_no_labels():
+    model = byte_rnn.train([b"aaaa " * 20, b"zzzz " * 20], ["x", "y"], steps=1)
+    assert model.label([]).shape == (0, 2)
