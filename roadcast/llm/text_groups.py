@@ -8,7 +8,7 @@ import pyarrow as pa
 
 
 def groups(batch: pa.Array, most: int = 1_000_000) -> Iterator[list[str]]:
-    """The texts of a batch in order, nulls as empty, in lists of about ``most`` characters."""
+    """The texts of a batch in order, nulls as empty, in lists of about ``most`` characters; one empty list for no text."""
     texts, size = [], 0
     for value in batch:
         texts.append(value.as_py() or "")
@@ -16,4 +16,5 @@ def groups(batch: pa.Array, most: int = 1_000_000) -> Iterator[list[str]]:
         if size >= most:
             yield texts
             texts, size = [], 0
-    yield texts
+    if texts or not len(batch):
+        yield texts

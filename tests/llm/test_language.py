@@ -1,11 +1,13 @@
 """The byte network: exact gradients, held-out accuracy, odd texts."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roadcast.llm import byte_rnn
 from roadcast.llm.language import document_languages, fit_language_model, language
 from roadcast.llm.tables import read_table
+from roadcast.llm.text_groups import groups
 
 
 def test_gradients_match_small_changes():
@@ -49,3 +51,9 @@ def test_odd_texts(spark):
 def test_no_texts_have_no_labels():
     model = byte_rnn.train([b"aaaa " * 20, b"zzzz " * 20], ["x", "y"], steps=1)
     assert model.label([]).shape == (0, 2)
+
+
+def test_a_batch_that_ends_with_a_full_group():
+    assert [*groups(pa.array(["ab", None, "cd"]), 4)] == [["ab", "", "cd"]]
+    assert [*groups(pa.array(["abcd", "e"]), 4)] == [["abcd"], ["e"]]
+    assert [*groups(pa.array([], pa.string()), 4)] == [[]]
